@@ -111,17 +111,18 @@ def missing_predictors(names: list[str] | None = None) -> F.Column:
     return F.filter(F.array(*[F.when(F.col(n).isNull(), F.lit(n)) for n in names]), lambda x: x.isNotNull())
 
 
-def latest_feature_row(current: DataFrame, key: str = "site_id") -> DataFrame:
+def latest_feature_row(current: DataFrame, key: str = "site_id", carry: list[str] | None = None) -> DataFrame:
     """Each series' newest row, with its predictors and what is missing.
 
     The newest row has no label.  It is found as the row without a next row,
     inside the same window pass that builds the features, so no second
     shuffle is needed.
     """
-    feats = with_features(current.select(key, "date", *BASE), key)
+    carry = carry or []
+    feats = with_features(current.select(key, *carry, "date", *BASE), key)
     nxt = F.lead("date").over(Window.partitionBy(key).orderBy("date"))
     last = feats.withColumn("_next", nxt).where(F.col("_next").isNull())
-    return last.select(key, F.col("date").alias("as_of_date"), *PREDICTORS,
+    return last.select(key, *carry, F.col("date").alias("as_of_date"), *PREDICTORS,
                        missing_predictors().alias("missing_predictors")) \
         .withColumn("scorable", F.size("missing_predictors") == 0)
 
