@@ -73,3 +73,14 @@ def doy_window(day: Column, pad: int) -> Column:
 def uniform01(*cols) -> Column:
     """A deterministic uniform draw in [0, 1) from a hash of the given columns."""
     return F.pmod(F.xxhash64(*cols), F.lit(1 << 53)).cast("double") / float(1 << 53)
+
+
+def round_binary(c, digits: int) -> Column:
+    """Round half to even on the value as stored, like Python's ``round``.
+
+    Spark's ``round`` and ``bround`` work on the shortest decimal text of a
+    double, so 0.575 (stored just below) would go up; scaling first keeps the
+    stored value's side of the tie.
+    """
+    scale = float(10 ** digits)
+    return F.bround(col(c) * scale, 0) / scale

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from gaugewise.functions.columns import is_finite
+from gaugewise.functions.columns import is_finite, round_binary
 
 CHAMPION = "champion"
 GATE_TOLERANCE = 0.02
@@ -56,13 +56,13 @@ def system_health(merged_scores: DataFrame, ages: DataFrame, start: str, end: st
                   duration_s: float) -> DataFrame:
     """Health of a scoring pass: rows, duration, throughput, non-finite predictions, age."""
     rows = merged_scores.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
-    dur = F.bround(F.lit(float(duration_s)), 3)
+    dur = F.lit(round(float(duration_s), 3))
     agg = rows.groupBy("site_id").agg(F.count("*").alias("rows_scored"),
                                       F.count_if(~is_finite("prediction")).alias("nonfinite_predictions"))
     return (agg.join(ages.select("site_id", "model_age_days"), "site_id", "left")
             .select("site_id", "rows_scored", dur.alias("duration_s"),
-                    F.when(dur != 0, F.bround(F.try_divide(F.col("rows_scored"), dur), 1)).alias("rows_per_s"),
-                    "nonfinite_predictions", F.bround("model_age_days", 2).alias("model_age_days")))
+                    F.when(dur != 0, round_binary(F.try_divide(F.col("rows_scored"), dur), 1)).alias("rows_per_s"),
+                    "nonfinite_predictions", round_binary("model_age_days", 2).alias("model_age_days")))
 
 
 def _fmt(x: F.Column) -> F.Column:
