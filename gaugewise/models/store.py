@@ -1,0 +1,48 @@
+"""Fitted models under the shared scratch folder, keyed by what they were fitted on.
+
+A job that needs the same model as an earlier one in the session loads it
+instead of refitting.  Every fit is saved to a fresh folder under its key; a
+folder counts once its ``stages`` are written, so a half-written save from a
+lost job is never loaded and never overwritten.
+"""
+
+from __future__ import annotations
+
+import os
+import uuid
+from collections.abc import Callable
+
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+
+from gaugewise.session import scratch_root
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _complete(spark: SparkSession, key_dir: str) -> str | None:
+    fs, p = _fs(spark, key_dir)
+    if not fs.exists(p):
+        return None
+    for status in fs.listStatus(p):
+        child = status.getPath().toString()
+        cfs, cp = _fs(spark, os.path.join(child, "stages"))
+        if cfs.exists(cp):
+            return child
+    return None
+
+
+def fitted(spark: SparkSession, key: str, fit: Callable[[], PipelineModel]) -> tuple[PipelineModel, str]:
+    """The model stored under ``key``, fitting and saving it first if absent."""
+    key_dir = os.path.join(scratch_root(spark), "models", key)
+    done = _complete(spark, key_dir)
+    if done:
+        return PipelineModel.load(done), done
+    model = fit()
+    path = os.path.join(key_dir, uuid.uuid4().hex)
+    model.save(path)
+    return model, path

@@ -69,13 +69,34 @@ def _fmt(x: F.Column) -> F.Column:
     return F.format_string("%+.4f", x)
 
 
+def gate_verdict(c: F.Column, h: F.Column, has_champion: F.Column,
+                 tolerance: float = GATE_TOLERANCE) -> tuple[F.Column, F.Column, F.Column]:
+    """(promote, reason, margin) of a candidate score ``c`` against a champion score ``h``.
+
+    In order: a non-finite candidate is rejected; with no champion it is
+    promoted; with an unmeasurable champion it is promoted; otherwise it is
+    promoted when ``c - h >= -tolerance``, compared as doubles.
+    """
+    margin = c - h
+    last_rule = is_finite(c) & has_champion & is_finite(h)
+    promote = (F.when(~is_finite(c), False).when(~has_champion, True).when(~is_finite(h), True)
+               .otherwise(margin >= -tolerance))
+    verb = F.when(margin >= 0, "beats").when(margin >= -tolerance, "is within tolerance of").otherwise("loses to")
+    reason = (F.when(~is_finite(c), F.lit("candidate pi is not finite"))
+              .when(~has_champion, F.lit("no champion yet - first model is promoted by default"))
+              .when(~is_finite(h), F.lit("champion pi is not measurable on this window"))
+              .otherwise(F.format_string("candidate pi %s %s champion %s (margin %s, tolerance %s)",
+                                         _fmt(c), verb, _fmt(h), _fmt(margin), F.lit(f"{tolerance:g}"))))
+    return promote, reason, F.when(last_rule, margin)
+
+
 def promotion_gate(versions: DataFrame, runs: DataFrame, alias_events: DataFrame,
                    tolerance: float = GATE_TOLERANCE) -> DataFrame:
     """Gate every ungated candidate against its site's champion by hold-out PI.
 
-    In order: a non-finite candidate is rejected; with no champion yet it is
-    promoted; with an unmeasurable champion it is promoted; otherwise it is
-    promoted when ``candidate - champion >= -tolerance``, compared as doubles.
+    The champion's score on the same hold-out is recorded on the candidate's
+    run; a champion exists when the site's alias moved before the candidate
+    was registered.
     """
     cand = versions_once(versions).where(F.col("promoted").isNull()) \
         .select("site_id", "version", "run_id", "registered_at")
@@ -84,19 +105,9 @@ def promotion_gate(versions: DataFrame, runs: DataFrame, alias_events: DataFrame
     first_event = alias_events.groupBy("site_id").agg(F.min("at").alias("first_at"))
     j = cand.join(m, "run_id", "left").join(first_event, "site_id", "left")
     has_champion = F.coalesce(F.col("first_at") < F.col("registered_at"), F.lit(False))
-    margin = F.col("c") - F.col("h")
-    last_rule = is_finite("c") & has_champion & is_finite("h")
-    promote = (F.when(~is_finite("c"), False).when(~has_champion, True).when(~is_finite("h"), True)
-               .otherwise(margin >= -tolerance))
-    verb = F.when(margin >= 0, "beats").when(margin >= -tolerance, "is within tolerance of").otherwise("loses to")
-    reason = (F.when(~is_finite("c"), F.lit("candidate pi is not finite"))
-              .when(~has_champion, F.lit("no champion yet - first model is promoted by default"))
-              .when(~is_finite("h"), F.lit("champion pi is not measurable on this window"))
-              .otherwise(F.format_string("candidate pi %s %s champion %s (margin %s, tolerance %s)",
-                                         _fmt(F.col("c")), verb, _fmt(F.col("h")), _fmt(margin),
-                                         F.lit(f"{tolerance:g}"))))
+    promote, reason, margin = gate_verdict(F.col("c"), F.col("h"), has_champion, tolerance)
     return j.select("site_id", "version", F.col("c").alias("candidate_pi"), F.col("h").alias("champion_pi"),
-                    F.when(last_rule, margin).alias("margin"), promote.alias("promote"), reason.alias("reason"))
+                    margin.alias("margin"), promote.alias("promote"), reason.alias("reason"))
 
 
 def record_gate(versions: DataFrame, verdicts: DataFrame) -> DataFrame:
