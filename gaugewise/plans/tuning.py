@@ -15,7 +15,7 @@ def scored_trials_of(spark: SparkSession, root: str) -> DataFrame:
 
 def cross_validate_job(spark: SparkSession, root: str) -> DataFrame:
     """Every trial's mean per-fold RMSE."""
-    return scored_trials_of(spark, root).drop("params")
+    return scored_trials_of(spark, root).drop("params", "fold_rmse")
 
 
 def search_convergence_job(spark: SparkSession, root: str) -> DataFrame:
