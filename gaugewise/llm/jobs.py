@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugewise.llm.mixing import mix
 from gaugewise.llm.packing import pack
+from gaugewise.llm.quality import quality_report
 from gaugewise.llm.sharding import balanced_shards
 from gaugewise.llm.simhash import near_duplicates
 from gaugewise.llm.token_counts import token_report, tokenizer_file
@@ -25,6 +26,11 @@ def shards_job(spark: SparkSession, folder: str) -> DataFrame:
     return balanced_shards(read(spark, folder, "documents"))
 
 
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document, learned from three quarters of the labelled ones."""
+    return quality_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
 def mixture_job(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document enter a training mix with weighted sources."""
     return mix(read(spark, folder, "documents"))
