@@ -4,12 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugewise.llm.fingerprints import fingerprint_report
+from gaugewise.llm.language_model import score_documents
+from gaugewise.llm.licences import scan
 from gaugewise.llm.mixing import mix
 from gaugewise.llm.packing import pack
 from gaugewise.llm.quality import quality_report
 from gaugewise.llm.sharding import balanced_shards
 from gaugewise.llm.simhash import near_duplicates
 from gaugewise.llm.token_counts import token_report, tokenizer_file
+from gaugewise.llm.vector_links import linked_vectors
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -44,3 +48,23 @@ def near_duplicates_job(spark: SparkSession, folder: str) -> DataFrame:
 def packing_job(spark: SparkSession, folder: str) -> DataFrame:
     """The training sequence and offset of every piece of every document."""
     return pack(read(spark, folder, "documents"))
+
+
+def language_model_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a model learned from six sevenths of them."""
+    return score_documents(read(spark, folder, "documents"))
+
+
+def vector_links_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Near-duplicate links and groups of all embeddings of equal label."""
+    return linked_vectors(read(spark, folder, "embeddings"))
+
+
+def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
+    """MinHash fingerprints of every document and of a half-edited text, and how alike they are."""
+    return fingerprint_report(read(spark, folder, "documents"))
+
+
+def licences_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices in every document."""
+    return scan(read(spark, folder, "documents"))

@@ -56,7 +56,8 @@ def draw_blocks(sources: DataFrame, block: int, shard_slots: int) -> DataFrame:
                          "source_no", F.pmod("turn", "blocks").alias("index"))
     line = counted.select("source_no", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     shuffled = running_total(line, ["source_no"], ["block"], [F.xxhash64("block", "source_no"), "block"], 1, "index")
-    return dealt.join(shuffled, ["source_no", "index"]).select("shard", "slot", "source_no", "block")
+    # merged: the planner can't foresee how many rows the sequences make, and would broadcast them
+    return dealt.join(shuffled.hint("merge"), ["source_no", "index"]).select("shard", "slot", "source_no", "block")
 
 
 def mix(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, limit: float = 2.0, block: int = 128,
@@ -80,7 +81,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, share: float = 1.5, limit: float = 2.0
     first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
     parts = lined.withColumn("block", F.explode(F.sequence(first, last)))
     inside = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block) - F.greatest("start", F.col("block") * block))
-    taken = (parts.join(times, ["source_no", "block"], "left").groupBy(*columns, "source_no", "start")
+    taken = (parts.join(times.hint("merge"), ["source_no", "block"], "left").groupBy(*columns, "source_no", "start")
              .agg(F.sum(inside * F.coalesce("times", F.lit(0))).alias("taken")))
     return taken.select(*columns, "taken").union(
         numbered.where("size = 0").select(*columns, F.lit(0).cast("long")))

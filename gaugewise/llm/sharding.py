@@ -10,20 +10,24 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugewise.llm.spread import running_total
 from gaugewise.sources.sinks import snapshot
 
 
+#: Documents of one group that are ordered together.
+LARGE_GROUP = 1000
+
+
 def _quota(rows: int, shards: int):
     """Rows of a shard: the first ones take one more when the rows don't divide evenly."""
     return F.lit(rows // shards) + (F.col("shard") < rows % shards).cast("int")
 
 
 def propagate(linked: DataFrame, shards: int, rows: int, rounds: int) -> DataFrame:
-    """Move linked documents (row, link) to their neighbours' shards; returns them with ``shard``.
+    """Move linked documents (row, link, piece) to their neighbours' shards; returns them with ``shard``.
 
     ``rows`` counts all documents, linked or not; it sets the quota of a
     shard.  A document for which no round found room among its neighbours has
@@ -46,7 +50,7 @@ def propagate(linked: DataFrame, shards: int, rows: int, rounds: int) -> DataFra
         asked = asked.withColumn("stays", settled).withColumn("wish", F.when(settled, F.col("shard"))
                                                               .otherwise(F.col("wish")))
         here = asked.where("stays").groupBy(F.col("wish").alias("shard")).agg(F.count("*").alias("held"))
-        movers = running_total(asked.where("not stays"), ["wish"], ["link"], ["link", "row"], 1, "queue")
+        movers = running_total(asked.where("not stays"), ["wish"], ["link"], ["link", "row"], 1, "queue", "piece")
         moved = (movers.withColumn("from", F.col("shard")).withColumn("shard", F.col("wish")).join(here, "shard", "left")
                  .withColumn("stays", F.col("queue") + F.coalesce("held", F.lit(0)) < _quota(rows, shards))
                  .withColumn("shard", F.when(F.col("stays"), F.col("shard")).when(F.lit(not last), F.col("from"))))
@@ -69,20 +73,24 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataF
     sized = docs.select("doc_id", (F.octet_length(text).cast("long") + 16).alias("size"),
                         F.crc32(text).alias("text_crc32"),
                         F.xxhash64(text, F.octet_length(text), F.crc32(text)).alias("link"))
-    sized = snapshot(running_total(sized, [], ["doc_id"], ["doc_id", "link"], 1, "row"), "shard_input")
+    numbered = running_total(sized, [], ["doc_id"], ["doc_id", "link"], 1, "row")
+    groups = numbered.groupBy("link").agg(F.count("*").alias("n")).where("n > 1")
+    # a very large group is handled in pieces, so that no task holds all of it
+    pieces = F.when(F.col("n") > LARGE_GROUP, F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / LARGE_GROUP)) + 1)
+    sized = snapshot(numbered.join(groups, "link", "left").withColumns({
+        "piece": F.coalesce(pieces, F.lit(0)), "linked": F.col("n").isNotNull()}).drop("n"), "shard_input")
     rows = sized.count()
-    groups = sized.groupBy("link").agg(F.count("*").alias("n")).where("n > 1")
-    place = propagate(sized.join(groups.select("link"), "link").select(sized.columns), shards, rows, rounds)
+    place = propagate(sized.where("linked"), shards, rows, rounds)
 
     # a shard that more documents started in than it may hold lets the last ones go
-    kept = running_total(place.where("shard is not null"), ["shard"], ["link"], ["link", "row"], 1, "queue")
+    kept = running_total(place.where("shard is not null"), ["shard"], ["link"], ["link", "row"], 1, "queue", "piece")
     kept = snapshot(kept.where(F.col("queue") < _quota(rows, shards)).drop("queue"), "shard_kept")
     held = {r["shard"]: r["count"] for r in kept.groupBy("shard").count().collect()}
     free, ends = 0, []
     for shard in range(shards):
         free += rows // shards + (shard < rows % shards) - held.get(shard, 0)
         ends.append(free)
-    rest = running_total(sized.join(kept.select("row"), "row", "left_anti"), [], ["link"], ["link", "row"], 1, "queue")
+    rest = running_total(sized.join(kept.select("row"), "row", "left_anti"), [], ["link"], ["link", "row"], 1, "queue", "piece")
     passed = F.filter(F.array(*map(F.lit, ends)), lambda end: end <= F.col("queue"))
     filled = kept.unionByName(rest.withColumn("shard", F.size(passed)).drop("queue"))
     placed = running_total(filled, ["shard"], ["doc_id"], ["doc_id", "row"], 1, "slot")

@@ -28,24 +28,27 @@ def uniform(*columns: str | Column) -> Column:
 
 
 def running_total(rows: DataFrame, keys: list[str], spread: list[str], order: list[str], value: str | int,
-                  output: str) -> DataFrame:
+                  output: str, piece: str | None = None) -> DataFrame:
     """Add the total of ``value`` over the rows of the same key that come before a row.
 
     Rows are ordered by the hash of ``spread`` first and by ``order`` inside
     one hash part, so a key is summed in parts and rows equal in ``spread``
-    stay next to each other.  ``keys`` must not be null.
+    stay next to each other.  Where very many rows may be equal in ``spread``,
+    the column ``piece`` cuts their part further.  ``keys`` must not be null.
     """
+    parts = [*keys, "_part", "_piece"]
     valued = rows.withColumns({"_value": F.lit(value) if isinstance(value, int) else F.col(value),
-                               "_part": F.pmod(F.xxhash64(*spread), F.lit(PARTS))})
-    parts = valued.groupBy(*keys, "_part").agg(F.sum("_value").alias("_sum"))
-    earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_part")
-    starts = parts.select(*keys, "_part", F.coalesce(
+                               "_part": F.pmod(F.xxhash64(*spread), F.lit(PARTS)),
+                               "_piece": F.col(piece) if piece else F.lit(0)})
+    sums = valued.groupBy(*parts).agg(F.sum("_value").alias("_sum"))
+    earlier = (Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))).orderBy("_part", "_piece")
+    starts = sums.select(*parts, F.coalesce(
         F.sum("_sum").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_start"))
-    inside = Window.partitionBy(*keys, "_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    inside = Window.partitionBy(*parts).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return (valued.withColumn("_inside", F.coalesce(F.sum("_value").over(inside), F.lit(0)))
-            .join(starts, [*keys, "_part"])
+            .join(starts.hint("merge"), parts)
             .withColumn(output, F.col("_start") + F.col("_inside"))
-            .drop("_value", "_part", "_start", "_inside"))
+            .drop("_value", "_part", "_piece", "_start", "_inside"))
 
 
 def cells(rows: DataFrame, buckets: list[str], member: str, size: int = 2048) -> DataFrame:
@@ -57,7 +60,7 @@ def cells(rows: DataFrame, buckets: list[str], member: str, size: int = 2048) ->
     sorted by cell.
     """
     counts = rows.groupBy(*buckets).agg(F.count("*").alias("_n")).where("_n > 1")
-    dealt = (rows.join(counts, buckets)
+    dealt = (rows.join(counts.hint("merge"), buckets)
              .withColumn("_blocks", F.ceil(F.col("_n") / size))
              .withColumn("block", F.pmod(F.xxhash64(member), "_blocks").cast("int"))
              .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks").cast("int") - 1)))
