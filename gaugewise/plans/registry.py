@@ -47,7 +47,7 @@ def promotion_gate_job(spark: SparkSession, root: str) -> DataFrame:
     verdicts = snapshot(gov.promotion_gate(t.model_versions, t.model_runs, t.alias_events), "gate_verdicts")
     snapshot(gov.record_gate(t.model_versions, verdicts), "model_versions")
     promoted = (verdicts.where("promote").join(gov.versions_once(t.model_versions), ["site_id", "version"])
-                .select("site_id", "version", F.col("registered_at").alias("at")))
+                .select("site_id", "version", utc(MONITOR_AT).alias("at")))
     snapshot(t.alias_events.unionByName(gov.alias_moves(t.alias_events, promoted, "promote")), "alias_events")
     return verdicts
 

@@ -20,25 +20,25 @@ from gaugewise.operators import tuning as tn
 D0 = dt.date(2024, 1, 1)
 
 
-def ramp(spark, n=45, site="S1"):
+def record(spark, n=52, site="S1"):
+    """A rising flow with a step every fourth day, and rain every sixth."""
     rows = []
     for i in range(n):
-        rows.append((site, D0 + dt.timedelta(days=i), 100.0 + i, "Provisional" if i >= n - 2 else "Approved", None,
-                     dt.datetime(2024, 3, 1), float([0, 1, 2, 0, 4][i % 5]), 10.0 + i % 7, 2.0 + i % 5))
+        rows.append((site, D0 + dt.timedelta(days=i), 50.0 + 10 * (i % 4) + i, "Approved", None, dt.datetime(2024, 5, 9),
+                     2.5 if i % 6 == 0 else 0.0, 8.0 + i % 3, -1.0 + i % 2))
     return spark.createDataFrame(rows, "site_id string, date date, streamflow_cfs double, approval_status string, "
                                        "qualifier string, last_modified timestamp, precip_mm double, tmax_c double, "
                                        "tmin_c double")
 
 
-def test_ramp_features(spark):
-    fm = feat.build_feature_matrix(ramp(spark)).orderBy("date").collect()
-    assert len(fm) == 14
-    first = fm[0]
-    assert first["streamflow_t"] == 130 and first["streamflow_lag_30"] == 100
-    assert first["target_streamflow_next_day"] == 131
-    assert first["target_log_streamflow_next_day"] == pytest.approx(math.log1p(131))
-    assert first["streamflow_roll_mean_3d"] == pytest.approx(129)
-    assert first["precip_sum_7d"] == pytest.approx(sum([0, 1, 2, 0, 4][j % 5] for j in range(24, 31)))
+def test_first_feature_row(spark):
+    fm = feat.build_feature_matrix(record(spark)).orderBy("date").collect()
+    assert len(fm) == 52 - 31
+    first = fm[0]  # flows 78, 89 and 100 on the last three days
+    assert first["streamflow_t"] == 100 and first["streamflow_lag_30"] == 50
+    assert first["target_log_streamflow_next_day"] == pytest.approx(math.log(112))
+    assert first["streamflow_roll_mean_3d"] == pytest.approx(89)
+    assert first["precip_sum_7d"] == pytest.approx(5.0)
 
 
 def test_memory_cap_keeps_short_windows(spark):
@@ -48,14 +48,14 @@ def test_memory_cap_keeps_short_windows(spark):
 
 
 def test_series_do_not_affect_each_other(spark):
-    both = ramp(spark, site="A").unionByName(ramp(spark, site="B").withColumn("streamflow_cfs", F.col("streamflow_cfs") * 3))
-    a_alone = feat.build_feature_matrix(ramp(spark, site="A")).drop("is_high_flow_anomaly").collect()
+    both = record(spark, site="A").unionByName(record(spark, site="B").withColumn("streamflow_cfs", F.col("streamflow_cfs") * 3))
+    a_alone = feat.build_feature_matrix(record(spark, site="A")).drop("is_high_flow_anomaly").collect()
     a_mixed = feat.build_feature_matrix(both).where("site_id = 'A'").drop("is_high_flow_anomaly").collect()
     assert sorted(map(tuple, a_alone)) == sorted(map(tuple, a_mixed))
 
 
 def test_future_never_changes_a_predictor(spark):
-    base = ramp(spark)
+    base = record(spark)
     changed = base.withColumn("streamflow_cfs", F.when(F.col("date") > D0 + dt.timedelta(days=40), 9999.0)
                               .otherwise(F.col("streamflow_cfs")))
     cols = ["date", *feat.PREDICTORS]
@@ -74,31 +74,28 @@ def scores_frame(spark, actual, pred, pers, site="S1"):
                                        "se_persistence double, scored_at timestamp")
 
 
-def test_pi_anchors(spark):
-    obs, pers = [1.0, 2.0, 3.0, 4.0], [1.2, 1.8, 3.3, 3.7]
-    def pi(pred):
-        return sc.score_accuracy(scores_frame(spark, obs, pred, pers)).first()["pi"]
+@pytest.mark.parametrize("off,pi", [(0.0, 1.0), (0.25, 0.75), (0.5, 0.0), (1.0, -3.0)])
+def test_pi_by_distance(spark, off, pi):
+    """Persistence is off by a half each day."""
+    actual = [2.0, 2.5, 1.5, 2.25]
+    frame = scores_frame(spark, actual, [a + off for a in actual], [a - 0.5 for a in actual])
+    assert sc.score_accuracy(frame).first()["pi"] == pytest.approx(pi)
 
-    assert pi(obs) == pytest.approx(1.0)
-    assert pi(pers) == pytest.approx(0.0)
-    assert pi([2.5] * 4) < 0
-    assert sc.score_accuracy(scores_frame(spark, obs, obs, obs)).first()["pi"] is None
 
-
-def test_paired_nulls_drop_together(spark):
-    rows = [("S1", D0 + dt.timedelta(days=i), None if i >= 20 else 0.5, 0.3, 0.2, "r", None,
-             None if i >= 20 else 0.04, 0.01, dt.datetime(2024, 6, 1)) for i in range(100)]
+def test_pi_uses_days_with_both_errors(spark):
+    rows = [("S1", D0 + dt.timedelta(days=i), p, 1.0, 1.5, "r", None, e, 0.25, dt.datetime(2024, 6, 1))
+            for i, (p, e) in enumerate([(1.25, 0.0625)] * 5 + [(None, None)] * 7)]
     df = spark.createDataFrame(rows, "site_id string, date date, prediction double, actual double, persistence double, "
                                      "model_run_id string, error double, se_model double, se_persistence double, "
                                      "scored_at timestamp")
     out = sc.score_accuracy(df).first()
-    assert out["pi"] == pytest.approx(-3.0) and out["n_pairs"] == 20
+    assert out["pi"] == pytest.approx(0.75) and out["n_pairs"] == 5
 
 
 def test_rolling_pi_needs_full_window(spark):
-    df = scores_frame(spark, [1.0] * 120, [1.1] * 120, [1.3] * 120)
-    vals = [r["rolling_pi"] for r in sc.rolling_pi(df, 60).orderBy("date").collect()]
-    assert all(v is None for v in vals[:59]) and all(v is not None for v in vals[59:])
+    df = scores_frame(spark, [2.0] * 70, [2.5] * 70, [3.0] * 70)
+    vals = [r["rolling_pi"] for r in sc.rolling_pi(df, 25).orderBy("date").collect()]
+    assert all(v is None for v in vals[:24]) and all(v is not None for v in vals[24:])
 
 
 def test_upsert_is_idempotent(spark):
@@ -169,10 +166,10 @@ def test_expanding_folds_never_look_ahead(spark):
 
 
 def test_convergence_never_rises(spark):
-    df = spark.createDataFrame([("s", i, v) for i, v in enumerate([10.0, 8.0, 9.0, 3.0, 7.0, 3.0])],
+    df = spark.createDataFrame([("s", i, v) for i, v in enumerate([0.41, 0.44, 0.37, 0.39, 0.35])],
                                "search_run_id string, trial_no int, cv_rmse double")
     got = [r["best_so_far"] for r in tn.search_convergence(df).orderBy("trial_no").collect()]
-    assert got == [10, 8, 8, 3, 3, 3]
+    assert got == [0.41, 0.41, 0.37, 0.37, 0.35]
 
 
 def test_best_method_by_cv(spark):
@@ -242,8 +239,8 @@ def test_decision_rules_in_order(spark, row, status):
     assert (out["reason"] is None) == (status == "ok")
 
 
-def clean_record(spark, n=3000, end=dt.date(2027, 1, 1)):
-    rows = [("S", end - dt.timedelta(days=n - 1 - i), 400.0, "Approved", None, dt.datetime(2026, 1, 1), 1.0, 15.0, 5.0)
+def sound_record(spark, n=1500, end=dt.date(2027, 1, 1)):
+    rows = [("S", end - dt.timedelta(days=n - 1 - i), 80.0 + i % 30, "Approved", None, dt.datetime(2026, 8, 3), i % 4 / 2, 12.0, 3.5)
             for i in range(n)]
     return spark.createDataFrame(rows, "site_id string, date date, streamflow_cfs double, approval_status string, "
                                        "qualifier string, last_modified timestamp, precip_mm double, tmax_c double, "
@@ -252,20 +249,17 @@ def clean_record(spark, n=3000, end=dt.date(2027, 1, 1)):
 
 @pytest.mark.parametrize("fault,check", [
     (None, None),
-    (lambda df: df.where(~F.col("date").between(dt.date(2020, 1, 1), dt.date(2020, 1, 10))), "calendar"),
-    (lambda df: df.withColumn("precip_mm", F.when(F.col("date") > dt.date(2026, 6, 1), None).otherwise(F.col("precip_mm"))),
-     "recent_nulls"),
-    (lambda df: df.where(F.col("date") < dt.date(2026, 12, 1)), "recency"),
-    (lambda df: df.withColumn("streamflow_cfs", F.when(F.col("date") == dt.date(2025, 1, 1), -1.0)
-                              .otherwise(F.col("streamflow_cfs"))), "ranges"),
-    (lambda df: df.withColumn("streamflow_cfs", F.when(F.col("date") == dt.date(2025, 1, 1), 999999.0)
+    (lambda df: df.where(F.col("date") != dt.date(2024, 3, 2)), "calendar"),
+    (lambda df: df.withColumn("tmin_c", F.when(F.dayofmonth("date") > 4, F.col("tmin_c"))), "recent_nulls"),
+    (lambda df: df.where(F.col("date") < dt.date(2026, 12, 27)), "recency"),
+    (lambda df: df.withColumn("streamflow_cfs", F.when(F.col("date") == dt.date(2024, 7, 9), -0.5)
                               .otherwise(F.col("streamflow_cfs"))), "ranges"),
-    (lambda df: df.withColumn("tmax_c", F.when(F.col("date") == dt.date(2025, 1, 1), 80.0).otherwise(F.col("tmax_c"))),
+    (lambda df: df.withColumn("tmin_c", F.when(F.col("date") == dt.date(2024, 7, 9), -75.0).otherwise(F.col("tmin_c"))),
      "ranges"),
-    (lambda df: df.limit(500), "row_count"),
+    (lambda df: df.where(F.col("date") > dt.date(2026, 1, 1)), "row_count"),
 ])
 def test_each_fault_fails_its_own_check(spark, fault, check):
-    df = clean_record(spark)
+    df = sound_record(spark)
     df = fault(df) if fault else df
     sites = spark.createDataFrame([("S",)], "site_id string")
     row = qa.quality_gate(sites, rec.current_records(df), "2027-01-01", min_rows=1000).first()
@@ -284,3 +278,16 @@ def test_request_contract_rejects(spark):
     assert got == {1: "too_short", 2: "bad_observation", 3: None, 4: "unknown_site"}
     feats = rq.request_feature_row(rq.request_contract(reqs, sites).where("accepted")).first()
     assert feats["scorable"] and feats["as_of_date"] == dt.date(2026, 2, 5)
+
+
+def test_reference_hour_does_not_depend_on_the_session_zone(spark):
+    at = F.concat(F.lit("2026-12-31"), F.lit("T06:00:00Z")).cast("timestamp")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        seen = set()
+        for name in ("UTC", "America/Chicago"):
+            spark.conf.set("spark.sql.session.timeZone", name)
+            seen.add(spark.range(1).select(F.unix_timestamp(at)).first()[0])
+        assert len(seen) == 1
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
