@@ -90,6 +90,8 @@ def stretches(docs: DataFrame) -> DataFrame:
     heads = placed.groupBy("stretch").agg(F.max("doc_id").alias("doc_id"))
     heads = heads.select("doc_id", F.coalesce(F.lead("stretch").over(line), F.min("stretch").over(
         line.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("stretch"))
+    # written, so that the planner knows its size and need not shuffle the texts for it
+    heads = snapshot(heads, "stretch_heads")
     followers = docs.join(heads, "doc_id").select(*placed.columns, F.lit(True).alias("follower"))
     return placed.withColumn("follower", F.lit(False)).union(followers).repartition("stretch").sortWithinPartitions(
         "stretch", "follower", F.desc("doc_id"))
