@@ -204,3 +204,29 @@ def recent_alerts(alerts: DataFrame, limit: int = 8) -> DataFrame:
     return (alerts.withColumn("rank", rank).where(F.col("rank") <= limit)
             .select("site_id", F.col("rank").cast("int"), "logged_at", "as_of", "status", "action", "reason",
                     "pi", "drift_share", "is_anomaly"))
+
+
+QUIET_STATUSES = ("ok", "insufficient_history")
+
+
+def alert_transitions(alerts: DataFrame) -> DataFrame:
+    """Each change of a site's monitoring status between consecutive logged decisions.
+
+    Decisions are taken in logging order, the reverse of ``recent_alerts``; a
+    rerun of a day is a decision of its own.  Every status but the quiet ones
+    is an alarm.
+    """
+    order = [F.asc("logged_at"), F.asc("as_of"), F.desc_nulls_first("status"), F.desc_nulls_first("action"),
+             F.desc_nulls_first("reason")]
+    site = Window.partitionBy("site_id").orderBy(*order)
+    so_far = site.rowsBetween(Window.unboundedPreceding, 0)
+    rows = alerts.select("site_id", "logged_at", "as_of", "status", "action", "reason",
+                         F.lag("status").over(site).alias("from_status"))
+    changed = F.col("from_status") != F.col("status")
+    begins = F.when(F.col("from_status").isNull() | changed, F.col("logged_at"))
+    rows = rows.withColumns({"changed": changed, "since": F.last(begins, ignorenulls=True).over(so_far),
+                             "change_no": F.count_if(changed).over(so_far).cast("int")})
+    rows = rows.withColumn("from_since", F.lag("since").over(site)).where("changed")
+    was, now = (~F.col(c).isin(*QUIET_STATUSES) for c in ("from_status", "status"))
+    return rows.select("site_id", "change_no", "logged_at", "as_of", "from_status", F.col("status").alias("to_status"),
+                       "from_since", (now & ~was).alias("entered_alarm"), (was & ~now).alias("left_alarm"))

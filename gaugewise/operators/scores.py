@@ -30,16 +30,16 @@ def upsert_scores(scored: DataFrame) -> DataFrame:
             .select("site_id", "date", *[F.col(f"best.{c}").alias(c) for c in SCORE_COLUMNS[2:]]))
 
 
-def rolling_pi_column(window_rows: int) -> F.Column:
+def rolling_pi_column(window_rows: int, model: str = "se_model", persistence: str = "se_persistence") -> F.Column:
     """PI over the ``window_rows`` scored rows ending at each row.
 
     NULL when the window is short, holds a NULL or non-finite squared error,
     or the persistence sum is not positive.
     """
     w = Window.partitionBy("site_id").orderBy("date").rowsBetween(1 - window_rows, 0)
-    good = F.count(F.when(is_finite("se_model") & is_finite("se_persistence"), 1)).over(w)
-    num = F.sum("se_model").over(w)
-    den = F.sum("se_persistence").over(w)
+    good = F.count(F.when(is_finite(model) & is_finite(persistence), 1)).over(w)
+    num = F.sum(model).over(w)
+    den = F.sum(persistence).over(w)
     return F.when((good == window_rows) & (den > 0), 1 - ratio(num, den))
 
 
@@ -123,3 +123,24 @@ def breach_runs(pi: DataFrame) -> DataFrame:
                  F.count("*").cast("int").alias("n_days")))
     rank = F.row_number().over(Window.partitionBy("site_id").orderBy(F.desc("n_days"), "start_date"))
     return runs.select("site_id", "start_date", "end_date", "n_days", rank.cast("int").alias("rank"))
+
+
+def restate_scores(merged: DataFrame, features: DataFrame, window_rows: int = 90) -> DataFrame:
+    """Stored scores measured against the flows now on record, with the rolling PI before and after.
+
+    Where the feature matrix has the scored day, its label and log flow
+    replace the stored actual and persistence; other days keep theirs.
+    Predictions never change, so restating twice equals restating once.
+    """
+    now = features.select("site_id", "date", F.col("target_log_streamflow_next_day").alias("_actual"),
+                          F.col("log_streamflow_t").alias("_persistence"))
+    rows = merged.withColumnsRenamed({"se_model": "_se_model", "se_persistence": "_se_persistence"}) \
+        .join(now, ["site_id", "date"], "left") \
+        .withColumns({"actual": F.coalesce("_actual", "actual"),
+                      "persistence": F.coalesce("_persistence", "persistence")})
+    rows = rows.withColumn("error", F.col("prediction") - F.col("actual")).withColumns({
+        "se_model": F.col("error") * F.col("error"),
+        "se_persistence": (F.col("actual") - F.col("persistence")) * (F.col("actual") - F.col("persistence"))})
+    return rows.select(*SCORE_COLUMNS,
+                       rolling_pi_column(window_rows, "_se_model", "_se_persistence").alias("stored_rolling_pi"),
+                       rolling_pi_column(window_rows).alias("rolling_pi"))

@@ -75,4 +75,12 @@ JOBS = {
     "incremental_ingest": streams.incremental_ingest_job,
     "incremental_monitor": streams.incremental_monitor_job,
     "streaming_forecast": streams.streaming_forecast_job,
+    "alert_transitions": registry.alert_transitions_job,
+    "feature_importance": registry.feature_importance_job,
+    "score_versions": registry.score_versions_job,
+    "restate_scores": scoring.restate_scores_job,
+    "flood_events": scoring.flood_events_job,
+    "score_span": scoring.score_span_job,
+    "run_log": tuning.run_log_job,
+    "drift_by_season": monitoring.drift_by_season_job,
 }

@@ -6,8 +6,11 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from gaugewise.models import trees as tr
+from gaugewise.operators import features as feat
 from gaugewise.operators import governance as gov
 from gaugewise.plans.scoring import merged_scores_of
+from gaugewise.plans.series import feature_matrix_of
 from gaugewise.sources.sinks import snapshot
 from gaugewise.sources.tables import Tables
 
@@ -82,3 +85,20 @@ def score_provenance_job(spark: SparkSession, root: str) -> DataFrame:
 def recent_alerts_job(spark: SparkSession, root: str) -> DataFrame:
     """Each site's eight most recent decisions."""
     return gov.recent_alerts(Tables(spark, root).alerts)
+
+
+def alert_transitions_job(spark: SparkSession, root: str) -> DataFrame:
+    """When each site entered and left an alarm."""
+    return gov.alert_transitions(Tables(spark, root).alerts)
+
+
+def feature_importance_job(spark: SparkSession, root: str) -> DataFrame:
+    """Gain of every predictor in each site's serving model."""
+    return tr.feature_importance(champions_of(spark, root), Tables(spark, root).model_trees)
+
+
+def score_versions_job(spark: SparkSession, root: str) -> DataFrame:
+    """Every stored model version on its site's current hold-out."""
+    t = Tables(spark, root)
+    split = snapshot(feat.purged_split(feature_matrix_of(spark, root)), "split_features")
+    return tr.score_versions(split, t.model_versions, champions_of(spark, root), t.model_trees)

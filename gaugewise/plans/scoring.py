@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
+from gaugewise.models.trees import score_days
+from gaugewise.operators import anomaly as an
 from gaugewise.operators import features as feat
+from gaugewise.operators import governance as gov
 from gaugewise.operators import scores as sc
-from gaugewise.plans.series import feature_matrix_of
+from gaugewise.plans.series import current_records_of, feature_matrix_of
 from gaugewise.sources.sinks import snapshot
 from gaugewise.sources.tables import Tables
 
@@ -54,3 +57,28 @@ def attach_predictions_job(spark: SparkSession, root: str) -> DataFrame:
     return attach_predictions_of(spark, root).select(
         "site_id", "date", "streamflow_t", "precip_mm", "tmax_c", "tmin_c",
         feat.LABEL, "target", "prediction")
+
+
+def restate_scores_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored scores against the flows now on record, written as a new snapshot."""
+    return snapshot(sc.restate_scores(merged_scores_of(spark, root), feature_matrix_of(spark, root)), "restated_scores")
+
+
+def flood_events_job(spark: SparkSession, root: str) -> DataFrame:
+    """Each site's high-flow events, their peaks and the forecaster's skill at the time."""
+    # written first: a filter on the flag would repeat the whole quantile expression
+    flags = snapshot(an.seasonal_anomaly(current_records_of(spark, root)), "seasonal_flags")
+    return an.flood_events(flags, sc.rolling_pi(merged_scores_of(spark, root), 90))
+
+
+def score_span_job(spark: SparkSession, root: str, start: str = "2026-01-01", end: str = "2026-06-30") -> DataFrame:
+    """Score every day from ``start`` to ``end`` with each site's serving model; merge into the stored scores."""
+    t = Tables(spark, root)
+    features = snapshot(feature_matrix_of(spark, root), "feature_matrix")
+    span = features.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    scores = snapshot(score_days(span, gov.resolve_champion(t.alias_events, t.model_versions), t.model_trees), "span_scores")
+    if scores.isEmpty() and span.isEmpty():
+        raise ValueError(f"no feature rows from {start} to {end}")
+    snapshot(sc.upsert_scores(t.scored_days.unionByName(scores.withColumn("scored_at", F.current_timestamp()))),
+             "merged_scores")
+    return scores

@@ -49,3 +49,9 @@ def select_best_params_job(spark: SparkSession, root: str) -> DataFrame:
     """Each campaign's winning method and parameters, saved for training."""
     best = tn.select_best_params(comparison_of(spark, root), scored_trials_of(spark, root))
     return load_best_params(spark, save_best_params(best))
+
+
+def run_log_job(spark: SparkSession, root: str) -> DataFrame:
+    """The log of every fit, campaign, search and trial."""
+    t = Tables(spark, root)
+    return tn.run_log(t.model_runs, t.trials)

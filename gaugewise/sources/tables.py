@@ -15,6 +15,7 @@ PAGE_FEATURE = ("struct<properties: struct<time: string, value: string, approval
                 "qualifier: string, last_modified: string>>")
 WEATHER_DAILY = ("struct<time: array<string>, precipitation_sum: array<double>, "
                  "temperature_2m_max: array<double>, temperature_2m_min: array<double>>")
+TREE_NODE = "struct<feature: string, threshold: double, left: int, right: int, gain: double, value: double>"
 OBSERVATION = "struct<date: string, streamflow_cfs: double, precip_mm: double, tmax_c: double, tmin_c: double>"
 
 SCHEMAS = {
@@ -44,6 +45,7 @@ SCHEMAS = {
                "model_age_days double"),
     "forecast_requests": (f"request_id bigint, site_id string, received_at timestamp, "
                           f"observations array<{OBSERVATION}>"),
+    "model_trees": f"run_id string, tree_no int, nodes array<{TREE_NODE}>",
 }
 
 
