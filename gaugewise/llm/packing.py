@@ -33,24 +33,31 @@ def best_fit(items: list[tuple[int, int, int]], capacity: int, max_sources: int)
     sources: list[int] = []
     clusters: list[int] = []
     placed: list[tuple[int, int]] = [(0, 0)] * len(items)
-    unplaceable = None
+    previous, left, search, at = None, 0, 0, 0
     for k in sorted(range(len(items)), key=lambda k: (-items[k][0], items[k][1:], k)):
         length, source, cluster = items[k]
-        found, room = None, length
-        # a twin of an item that no bin suited needs no second search
-        while items[k] != unplaceable and (above := rooms >> room):
-            room += (above & -above).bit_length() - 1
-            for at, number in enumerate(with_room[room]):
-                if not clusters[number] & cluster and (sources[number] | source).bit_count() <= max_sources:
-                    found = with_room[room].pop(at)
-                    if not with_room[room]:
-                        rooms ^= 1 << room
-                    break
-            if found is not None:
-                break
-            room += 1
+        found, room = None, 0
+        # bins that did not suit an item don't suit its twin: only the one it went to has changed,
+        # which comes first if it can take another, and else the search goes on where it ended
+        if items[k] != previous:
+            previous, search, at = items[k], length, 0
+        elif not cluster and 0 < length <= left:
+            found, room = with_room[left].pop(), left
+            if not with_room[left]:
+                rooms ^= 1 << left
+        while found is None and (above := rooms >> search):
+            if step := (above & -above).bit_length() - 1:
+                search, at = search + step, 0
+            suited = with_room[search]
+            while at < len(suited) and (clusters[suited[at]] & cluster or (sources[suited[at]] | source).bit_count() > max_sources):
+                at += 1
+            if at < len(suited):
+                found, room = suited.pop(at), search
+                if not suited:
+                    rooms ^= 1 << search
+            else:
+                search, at = search + 1, 0
         if found is None:
-            unplaceable = items[k]
             found, room = len(sources), capacity
             sources.append(0)
             clusters.append(0)
