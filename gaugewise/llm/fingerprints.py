@@ -104,7 +104,8 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
     the first.  The edited text keeps all but the last half of the code points
     and goes on with as many of the next text.  Returns doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited and near_next,
-    the likeness of the fingerprint to those of the edited and the next text.
+    the likeness of the fingerprint to those of the edited and the next text,
+    and component_id, the smallest doc_id of its group of near copies.
 
     A null text counts as empty; all texts without words are alike.  Rows
     without a doc_id are left out, and one row of each doc_id is used.  An
@@ -135,8 +136,10 @@ def fingerprint_report(docs: DataFrame) -> DataFrame:
                 yield report(rows)
             last = rows[-1:]
 
-    return stretches(given).mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
+    told = stretches(given).mapInArrow(run, "doc_id long, n_chars long, edited_sha256 string, fingerprint string, "
                                             "edited_fingerprint string, near_edited double, near_next double")
+    groups = near_copies(given).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    return told.join(groups, "doc_id")
 
 
 def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 512) -> DataFrame:
@@ -146,22 +149,37 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 512) -> D
     at least ``similarity``, 0.8 or more.  Documents with equal sets are
     compared once.  Rows without a doc_id are left out.
     """
-    def run(batches):
+    def sets_of(texts):
+        found, number = shingles(texts)
+        ends = np.cumsum(number)
+        sets = [np.unique(found[e - n:e]) for e, n in zip(ends, number)]
+        return sets, pa.array([xxhash.xxh64_intdigest(s.tobytes(), len(s)) >> 1 for s in sets], pa.int64())
+
+    def describe(batches):
+        for batch in slices(batches, "text", 4 << 20, 4096):
+            bands = [[xxhash.xxh64_intdigest(p[k:k + BAND].tobytes(), k) >> 1 for k in range(0, FUNCTIONS, BAND)]
+                     for p in signatures(batch["text"])]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], sets_of(batch["text"])[1], pa.array(bands, pa.list_(pa.int64()))],
+                                             names=["doc_id", "same", "bands"])
+
+    def add_shingles(batches):
         for batch in slices(batches, "text", 4 << 20, 4096):
-            found, number = shingles(batch["text"])
-            ends = np.cumsum(number)
-            sets = [np.unique(found[e - n:e]) for e, n in zip(ends, number)]
-            prints = signatures(batch["text"])
-            bands = [[xxhash.xxh64_intdigest(p[k:k + BAND].tobytes(), k) >> 1 for k in range(0, FUNCTIONS, BAND)] for p in prints]
+            sets, same = sets_of(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], binaries(np.concatenate(sets), np.array([len(s) for s in sets])), pa.array(bands, pa.list_(pa.int64()))],
-                names=["doc_id", "shingles", "bands"])
+                [batch["id"], same, batch["wanted"], batch["shared"], binaries(np.concatenate(sets), np.array([len(s) for s in sets]))],
+                names=["id", "same", "wanted", "shared", "shingles"])
 
     given = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    described = snapshot(given.mapInArrow(run, "doc_id long, shingles binary, bands array<long>")
-                         .withColumn("same", F.xxhash64("shingles", F.length("shingles"))), "document_shingles")
-    distinct = described.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("shingles").alias("shingles"), F.first("bands").alias("bands"))
-    listed = distinct.select("id", "shingles", F.explode("bands").alias("bucket"))
+    described = snapshot(given.mapInArrow(describe, "doc_id long, same long, bands array<long>"), "document_bands")
+    distinct = described.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
+    # shingles take more room than texts: they are made only for documents that share a band
+    banded = distinct.select("id", F.col("same").alias("wanted"), F.explode("bands").alias("bucket"))
+    company = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
+    candidates = snapshot(banded.join(company, "bucket").groupBy("id", "wanted").agg(F.collect_list("bucket").alias("shared")), "band_sharers")
+    texts = given.join(candidates, given["doc_id"] == candidates["id"]).select("id", "wanted", "shared", "text")
+    sets = texts.mapInArrow(add_shingles, "id long, same long, wanted long, shared array<long>, shingles binary").where("same = wanted")
+    listed = sets.groupBy("id", "same").agg(F.first("shingles").alias("shingles"), F.first("shared").alias("shared")).select(
+        "id", "shingles", F.explode("shared").alias("bucket"))
 
     def check(batches):
         for table, ends in whole_groups(batches, ["bucket", "low", "high"], 2048):

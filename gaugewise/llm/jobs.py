@@ -61,7 +61,7 @@ def vector_links_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
-    """MinHash fingerprints of every document and of a half-edited text, and how alike they are."""
+    """MinHash fingerprints of every document and of a half-edited text, how alike they are, and groups of near copies."""
     return fingerprint_report(read(spark, folder, "documents"))
 
 
