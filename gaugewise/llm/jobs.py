@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugewise.llm.fingerprints import fingerprint_report
+from gaugewise.llm.infilling import infilling_report
 from gaugewise.llm.language_model import score_documents
 from gaugewise.llm.licences import scan
 from gaugewise.llm.mixing import mix
 from gaugewise.llm.packing import pack
 from gaugewise.llm.quality import quality_report
+from gaugewise.llm.quality_rules import rules_report
 from gaugewise.llm.sharding import balanced_shards
 from gaugewise.llm.simhash import near_duplicates
 from gaugewise.llm.token_counts import token_report, tokenizer_file
@@ -68,3 +70,13 @@ def fingerprints_job(spark: SparkSession, folder: str) -> DataFrame:
 def licences_job(spark: SparkSession, folder: str) -> DataFrame:
     """Licence notices in every document."""
     return scan(read(spark, folder, "documents"))
+
+
+def quality_rules_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass the base rules and the learned quality rules, with the counts behind it."""
+    return rules_report(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def infilling_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged to train filling in its middle."""
+    return infilling_report(read(spark, folder, "documents"))
