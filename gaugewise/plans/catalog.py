@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from gaugewise.plans import (checks, decisions, forecasting, ingest, monitoring, profiles, registry, scoring, series,
-                             streams, tuning)
+                             streams, training, tuning)
 
 JOBS = {
     "current_records": series.current_records_job,
@@ -63,14 +63,15 @@ JOBS = {
     "seasonal_anomaly": monitoring.seasonal_anomaly_job,
     "seasonal_anomaly_approx": monitoring.seasonal_anomaly_approx_job,
     "monitor_decisions": decisions.monitor_decisions_job,
-    "fit_forecaster": forecasting.fit_forecaster_job,
+    "fit_forecaster": training.fit_forecaster_job,
     "forecast_next_day": forecasting.forecast_next_day_job,
     "serve_forecast_requests": forecasting.serve_forecast_requests_job,
     "monitor_pass": forecasting.monitor_pass_job,
-    "retrain_and_gate": forecasting.retrain_and_gate_job,
-    "backtest": forecasting.backtest_job,
-    "tune_search": forecasting.tune_search_job,
-    "adaptive_search": forecasting.adaptive_search_job,
+    "retrain_and_gate": training.retrain_and_gate_job,
+    "backtest": training.backtest_job,
+    "tune_search": training.tune_search_job,
+    "adaptive_search": training.adaptive_search_job,
+    "refit_search_winners": training.refit_search_winners_job,
     "daily_cycle": forecasting.daily_cycle_job,
     "incremental_ingest": streams.incremental_ingest_job,
     "incremental_monitor": streams.incremental_monitor_job,

@@ -44,23 +44,31 @@ def system_health_job(spark: SparkSession, root: str) -> DataFrame:
     return gov.system_health(merged_scores_of(spark, root), ages, PASS_START, PASS_END, PASS_DURATION_S)
 
 
-def promotion_gate_job(spark: SparkSession, root: str) -> DataFrame:
-    """Gate every ungated candidate; record verdicts and move the alias for promotions."""
-    t = Tables(spark, root)
-    verdicts = snapshot(gov.promotion_gate(t.model_versions, t.model_runs, t.alias_events), "gate_verdicts")
-    snapshot(gov.record_gate(t.model_versions, verdicts), "model_versions")
-    promoted = (verdicts.where("promote").join(gov.versions_once(t.model_versions), ["site_id", "version"])
-                .select("site_id", "version", utc(MONITOR_AT).alias("at")))
-    snapshot(t.alias_events.unionByName(gov.alias_moves(t.alias_events, promoted, "promote")), "alias_events")
+def gate_candidates(t: Tables, at: dt.datetime, runs: DataFrame | None = None) -> DataFrame:
+    """Gate the ungated versions, of ``runs`` if given: move the alias of promoted ones, then record the verdicts.
+
+    A run lost between the two steps gates the same versions again; the alias
+    moves that are there already aren't repeated.
+    """
+    versions = t.model_versions if runs is None else t.model_versions.join(runs, "run_id", "left_semi").select(*t.model_versions.columns)
+    verdicts = snapshot(gov.promotion_gate(versions, t.model_runs, t.alias_events), "gate_verdicts")
+    moves = verdicts.where("promote").select("site_id", "version", utc(at).alias("at"))
+    t.append("alias_events", gov.alias_moves(t.alias_events, moves, "promote"), ["site_id", "version", "at"])
+    t.replace("model_versions", gov.record_gate(t.model_versions, verdicts))
     return verdicts
 
 
-def rollback_champion_job(spark: SparkSession, root: str) -> DataFrame:
-    """Where a rollback would move each site's alias; append the moves."""
+def promotion_gate_job(spark: SparkSession, root: str, at: dt.datetime = MONITOR_AT) -> DataFrame:
+    """Gate every ungated candidate; record verdicts and move the alias for promotions."""
+    return gate_candidates(Tables(spark, root), at)
+
+
+def rollback_champion_job(spark: SparkSession, root: str, at: dt.datetime = MONITOR_AT) -> DataFrame:
+    """Where a rollback moves each site's alias; the moves are added to the alias events."""
     t = Tables(spark, root)
-    targets = snapshot(gov.rollback_targets(t.model_versions, champions_of(spark, root)), "rollback_targets")
-    moves = targets.where("ok").select("site_id", F.col("rollback_to").alias("version"), utc(MONITOR_AT).alias("at"))
-    snapshot(t.alias_events.unionByName(gov.alias_moves(t.alias_events, moves, "rollback")), "alias_events")
+    targets = snapshot(gov.rollback_targets(t.model_versions, gov.resolve_champion(t.alias_events, t.model_versions)), "rollback_targets")
+    moves = targets.where("ok").select("site_id", F.col("rollback_to").alias("version"), utc(at).alias("at"))
+    t.append("alias_events", gov.alias_moves(t.alias_events, moves, "rollback"), ["site_id", "version", "at"])
     return targets
 
 

@@ -20,7 +20,7 @@ def merged_scores_of(spark: SparkSession, root: str) -> DataFrame:
 
 def upsert_scores_job(spark: SparkSession, root: str) -> DataFrame:
     """Merge stored scores, newest per site and day, into a new snapshot."""
-    return snapshot(merged_scores_of(spark, root), "merged_scores")
+    return Tables(spark, root).replace("scored_days", merged_scores_of(spark, root))
 
 
 def rolling_pi_job(spark: SparkSession, root: str) -> DataFrame:
@@ -60,8 +60,10 @@ def attach_predictions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def restate_scores_job(spark: SparkSession, root: str) -> DataFrame:
-    """Stored scores against the flows now on record, written as a new snapshot."""
-    return snapshot(sc.restate_scores(merged_scores_of(spark, root), feature_matrix_of(spark, root)), "restated_scores")
+    """Stored scores against the flows now on record, which replace them."""
+    restated = snapshot(sc.restate_scores(merged_scores_of(spark, root), feature_matrix_of(spark, root)), "restated_scores")
+    Tables(spark, root).replace("scored_days", restated)
+    return restated
 
 
 def flood_events_job(spark: SparkSession, root: str) -> DataFrame:
@@ -79,6 +81,5 @@ def score_span_job(spark: SparkSession, root: str, start: str = "2026-01-01", en
     scores = snapshot(score_days(span, gov.resolve_champion(t.alias_events, t.model_versions), t.model_trees), "span_scores")
     if scores.isEmpty() and span.isEmpty():
         raise ValueError(f"no feature rows from {start} to {end}")
-    snapshot(sc.upsert_scores(t.scored_days.unionByName(scores.withColumn("scored_at", F.current_timestamp()))),
-             "merged_scores")
+    t.replace("scored_days", sc.upsert_scores(t.scored_days.unionByName(scores.withColumn("scored_at", F.current_timestamp()))))
     return scores

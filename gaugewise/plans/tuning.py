@@ -34,21 +34,10 @@ def compare_methods_job(spark: SparkSession, root: str) -> DataFrame:
     return cmp.sparkSession.read.schema(cmp.schema).option("header", True).csv(path)
 
 
-def save_best_params(best: DataFrame) -> str:
-    """Write the chosen parameters as JSON records; training reads them back."""
-    return write_snapshot(best, "best_params", fmt="json")
-
-
-def load_best_params(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(
-        "campaign_run_id string, site_id string, method string, search_run_id string, best_trial_id bigint, "
-        "best_cv_rmse double, test_rmse double, params map<string,double>").json(path)
-
-
 def select_best_params_job(spark: SparkSession, root: str) -> DataFrame:
-    """Each campaign's winning method and parameters, saved for training."""
+    """Each campaign's winning method and parameters, kept for training."""
     best = tn.select_best_params(comparison_of(spark, root), scored_trials_of(spark, root))
-    return load_best_params(spark, save_best_params(best))
+    return Tables(spark, root).replace("best_params", best)
 
 
 def run_log_job(spark: SparkSession, root: str) -> DataFrame:

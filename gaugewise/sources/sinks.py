@@ -32,11 +32,3 @@ def snapshot(df: DataFrame, name: str, **kwargs) -> DataFrame:
     path = write_snapshot(df, name, **kwargs)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
-
-def append_rows(history: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    """A new snapshot of an append-only log: the old rows, then the new rows.
-
-    Columns are unioned by name; a column that one side lacks is null there,
-    so rows logged before a column existed are kept as they are.
-    """
-    return snapshot(history.unionByName(rows, allowMissingColumns=True), name)

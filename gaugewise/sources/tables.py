@@ -10,6 +10,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from gaugewise.sources.sinks import write_snapshot
+from gaugewise.sources.state import State
 
 PAGE_FEATURE = ("struct<properties: struct<time: string, value: string, approval_status: string, "
                 "qualifier: string, last_modified: string>>")
@@ -46,6 +50,8 @@ SCHEMAS = {
     "forecast_requests": (f"request_id bigint, site_id string, received_at timestamp, "
                           f"observations array<{OBSERVATION}>"),
     "model_trees": f"run_id string, tree_no int, nodes array<{TREE_NODE}>",
+    "best_params": ("campaign_run_id string, site_id string, method string, search_run_id string, best_trial_id bigint, "
+                    "best_cv_rmse double, test_rmse double, params map<string,double>"),
 }
 
 
@@ -60,13 +66,54 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy access to the landed tables of one folder: ``Tables(spark, root).scored_days``."""
+    """The tables of one folder by name: ``Tables(spark, root).scored_days``.
+
+    Where the session names a state folder, tables that an earlier run changed
+    come from there, and changes are left there for the next run.  Otherwise
+    only this object remembers its changes, and a new run starts from the
+    landed tables again.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.state = State.of(spark)
+        self.changed: dict[str, list[str]] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.root, name)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
+
+    def has(self, name: str) -> bool:
+        """Whether a run has changed the table."""
+        return bool(self.state.paths(name) if self.state else self.changed.get(name))
+
+    def _paths(self, name: str) -> list[str]:
+        return (self.state.paths(name) if self.state else self.changed.get(name)) or [table_path(self.root, name)]
+
+    def _put(self, name: str, rows: DataFrame, kept: list[str], number: int | None) -> DataFrame:
+        types = self.spark.createDataFrame([], SCHEMAS[name]).schema
+        rows = rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in types])
+        if self.state:
+            paths = [*kept, self.state.write(name, rows)]
+            self.state.commit(name, number, paths)
+        else:
+            self.changed[name] = paths = [*kept, write_snapshot(rows, name)]
+        return self.spark.read.schema(SCHEMAS[name]).parquet(*paths)
+
+    def replace(self, name: str, rows: DataFrame) -> DataFrame:
+        """Make ``rows`` the whole table and return it read back."""
+        number = self.state.next_number(name) if self.state else None
+        return self._put(name, rows, [], number)
+
+    def append(self, name: str, rows: DataFrame, key: list[str]) -> DataFrame:
+        """Add rows to the table and return it whole.
+
+        Rows whose ``key`` is there already are left out, so a repeated run adds
+        nothing.  Columns that the rows lack are null.
+        """
+        number = self.state.next_number(name) if self.state else None
+        kept = self._paths(name)
+        there = self.spark.read.schema(SCHEMAS[name]).parquet(*kept).select(*key)
+        return self._put(name, rows.join(there, key, "left_anti"), kept, number)
