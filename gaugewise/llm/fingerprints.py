@@ -26,8 +26,8 @@ from gaugewise.sources.sinks import snapshot
 ship_by_value(__name__)
 
 SHINGLE = 5
-#: Hash functions, 16 bits of each kept; 32 bands of 4 miss a pair of similarity 0.8 once in 10 million.
-FUNCTIONS, BAND = 128, 4
+#: Hash functions, 16 bits of each kept; 21 bands of 6 miss a pair of similarity 0.8 once in 600, and one of 0.9 never.
+FUNCTIONS, BAND = 128, 6
 #: Documents that are put in order together.
 STRETCH = 1024
 
@@ -157,7 +157,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 512) -> D
 
     def describe(batches):
         for batch in slices(batches, "text", 4 << 20, 4096):
-            bands = [[xxhash.xxh64_intdigest(p[k:k + BAND].tobytes(), k) >> 1 for k in range(0, FUNCTIONS, BAND)]
+            bands = [[xxhash.xxh64_intdigest(p[k:k + BAND].tobytes(), k) >> 1 for k in range(0, FUNCTIONS - BAND + 1, BAND)]
                      for p in signatures(batch["text"])]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], sets_of(batch["text"])[1], pa.array(bands, pa.list_(pa.int64()))],
                                              names=["doc_id", "same", "bands"])
@@ -166,20 +166,23 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 512) -> D
         for batch in slices(batches, "text", 4 << 20, 4096):
             sets, same = sets_of(batch["text"])
             yield pa.RecordBatch.from_arrays(
-                [batch["id"], same, batch["wanted"], batch["shared"], binaries(np.concatenate(sets), np.array([len(s) for s in sets]))],
-                names=["id", "same", "wanted", "shared", "shingles"])
+                [batch["id"], same, batch["wanted"], binaries(np.concatenate(sets), np.array([len(s) for s in sets]))],
+                names=["id", "same", "wanted", "shingles"])
 
     given = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = snapshot(given.mapInArrow(describe, "doc_id long, same long, bands array<long>"), "document_bands")
     distinct = described.groupBy("same").agg(F.min("doc_id").alias("id"), F.first("bands").alias("bands"))
     # shingles take more room than texts: they are made only for documents that share a band
     banded = distinct.select("id", F.col("same").alias("wanted"), F.explode("bands").alias("bucket"))
-    company = banded.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select("bucket")
-    candidates = snapshot(banded.join(company, "bucket").groupBy("id", "wanted").agg(F.collect_list("bucket").alias("shared")), "band_sharers")
-    texts = given.join(candidates, given["doc_id"] == candidates["id"]).select("id", "wanted", "shared", "text")
-    sets = texts.mapInArrow(add_shingles, "id long, same long, wanted long, shared array<long>, shingles binary").where("same = wanted")
-    listed = sets.groupBy("id", "same").agg(F.first("shingles").alias("shingles"), F.first("shared").alias("shared")).select(
-        "id", "shingles", F.explode("shared").alias("bucket"))
+    # near copies share many bands: of all buckets with the same members one is enough
+    members = F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")
+    company = banded.groupBy("bucket").agg(*members).where("n > 1").groupBy("n", "who").agg(F.min("bucket").alias("bucket"))
+    shared = snapshot(banded.join(company.select("bucket"), "bucket"), "band_sharers")
+    # ids alone are small enough to reach the texts without moving these, up to Spark's own limit
+    wanted = snapshot(shared.select("id", "wanted").distinct(), "wanted_shingles")
+    texts = given.join(wanted, given["doc_id"] == wanted["id"]).select("id", "wanted", "text")
+    sets = texts.mapInArrow(add_shingles, "id long, same long, wanted long, shingles binary").where("same = wanted")
+    listed = sets.groupBy("id").agg(F.first("shingles").alias("shingles")).join(shared.select("id", "bucket"), "id")
 
     def check(batches):
         for table, ends in whole_groups(batches, ["bucket", "low", "high"], 2048):
