@@ -144,3 +144,66 @@ def restate_scores(merged: DataFrame, features: DataFrame, window_rows: int = 90
     return rows.select(*SCORE_COLUMNS,
                        rolling_pi_column(window_rows, "_se_model", "_se_persistence").alias("stored_rolling_pi"),
                        rolling_pi_column(window_rows).alias("rolling_pi"))
+
+
+def utc_date(instant: str | F.Column) -> F.Column:
+    """The UTC calendar date of an instant, whatever the session's zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(instant) / 86_400_000_000).cast("int"))
+
+
+def calibrate_model_age(scored: DataFrame, runs: DataFrame, band_days: int = 30) -> DataFrame:
+    """Skill of live scores by the age of their model, per site and over the fleet.
+
+    A score is live when its day is not before the day of the model's fit; days
+    that a later model rescored don't count, nor do scores of unknown runs.
+    """
+    fitted = runs.select(F.col("run_id").alias("model_run_id"), utc_date("started_at").alias("_fitted"))
+    live = upsert_scores(scored.join(fitted, "model_run_id").where(F.col("date") >= F.col("_fitted")).select(*SCORE_COLUMNS))
+    age = F.datediff("date", "_fitted")
+    banded = live.join(fitted, "model_run_id").withColumn("age_band", F.floor(age / band_days).cast("int"))
+    accuracy = {"n_rows": "_usable", "n_pairs": "_pairs"}
+    site = banded.groupBy("site_id", "age_band").agg(F.count("*").alias("n_days"), *_accuracy_aggs()).withColumnsRenamed(accuracy)
+    fleet = banded.groupBy("age_band").agg(*_accuracy_aggs()).select("age_band", F.col("pi").alias("fleet_pi"))
+    return site.join(fleet, "age_band").select("site_id", "age_band", "n_days", "rmse", "pi", "fleet_pi")
+
+
+def flood_warning_skill(scored_features: DataFrame, current: DataFrame) -> DataFrame:
+    """Per site, high-flow days foretold, missed and announced falsely, beside a forecast of no change.
+
+    ``scored_features`` are feature rows with their prediction.  High flow begins
+    at the site's 0.99 quantile over its whole record.
+    """
+    level = current.groupBy("site_id").agg(F.percentile("streamflow_cfs", 0.99).alias("threshold_cfs"))
+    high = F.col("threshold_cfs")
+    rows = scored_features.where(is_finite("prediction")).join(level, "site_id").select(
+        "site_id", "threshold_cfs", (F.col("target_streamflow_next_day") >= high).alias("event"),
+        (F.expm1("prediction") >= high).alias("warned"), (F.col("streamflow_t") >= high).alias("now"))
+    event, warned, now = F.col("event"), F.col("warned"), F.col("now")
+    counts = {"hits": event & warned, "misses": event & ~warned, "false_alarms": warned & ~event, "persistence_hits": event & now,
+              "persistence_false_alarms": now & ~event, "onsets": event & ~now, "onset_hits": event & ~now & warned}
+    out = rows.groupBy("site_id", "threshold_cfs").agg(F.count("*").alias("n_days"), *[F.count_if(c).alias(n) for n, c in counts.items()])
+    return out.select("*", F.try_divide("hits", F.col("hits") + F.col("misses")).alias("hit_rate"),
+                      F.try_divide("false_alarms", F.col("hits") + F.col("false_alarms")).alias("false_alarm_ratio"))
+
+
+def promotion_outcomes(timeline: DataFrame, scored: DataFrame, runs: DataFrame) -> DataFrame:
+    """What each term of a serving model promised on its hold-out, and how it did live.
+
+    A score belongs to a term when the term's model made it within the term, for
+    a day not before the term began.  ``timeline`` has one row per alias move.
+    """
+    term = timeline.select("event_id", "site_id", F.col("run_id").alias("model_run_id"), "valid_from", "valid_to")
+    made = scored.join(term, ["site_id", "model_run_id"]).where(
+        (F.col("scored_at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("scored_at") < F.col("valid_to")))
+        & (F.col("date") >= utc_date("valid_from")))
+    once = upsert_scores(made.withColumn("site_id", F.struct("site_id", "event_id")).select(*SCORE_COLUMNS))
+    live = once.groupBy("site_id").agg(F.count("*").alias("n_days"), *_accuracy_aggs()).select(
+        "site_id.site_id", "site_id.event_id", "n_days", F.col("pi").alias("live_pi"))
+    promised = runs.select("run_id", F.try_element_at("metrics", F.lit("test_pi")).alias("_pi"))
+    before = F.lag("live_pi").over(Window.partitionBy("site_id").orderBy("valid_from", "event_id"))
+    out = timeline.join(live, ["site_id", "event_id"], "left").join(promised, "run_id", "left") \
+        .withColumn("holdout_pi", F.when(is_finite("_pi"), F.col("_pi"))).withColumn("previous_live_pi", before)
+    return out.select("site_id", "event_id", "valid_from", "valid_to", "version", "action", "run_id",
+                      F.coalesce("n_days", F.lit(0)).cast("long").alias("n_days"), "holdout_pi", "live_pi",
+                      (F.col("holdout_pi") - F.col("live_pi")).alias("shortfall"), "previous_live_pi",
+                      (F.col("live_pi") - F.col("previous_live_pi")).alias("improvement"))

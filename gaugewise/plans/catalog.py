@@ -84,4 +84,8 @@ JOBS = {
     "score_span": scoring.score_span_job,
     "run_log": tuning.run_log_job,
     "drift_by_season": monitoring.drift_by_season_job,
+    "paged_feed_source": ingest.paged_feed_source_job,
+    "calibrate_model_age": scoring.calibrate_model_age_job,
+    "flood_warning_skill": scoring.flood_warning_skill_job,
+    "promotion_outcomes": scoring.promotion_outcomes_job,
 }

@@ -83,3 +83,21 @@ def score_span_job(spark: SparkSession, root: str, start: str = "2026-01-01", en
         raise ValueError(f"no feature rows from {start} to {end}")
     t.replace("scored_days", sc.upsert_scores(t.scored_days.unionByName(scores.withColumn("scored_at", F.current_timestamp()))))
     return scores
+
+
+def calibrate_model_age_job(spark: SparkSession, root: str) -> DataFrame:
+    """How skill fades as a serving model ages, in bands of 30 days."""
+    t = Tables(spark, root)
+    return sc.calibrate_model_age(t.scored_days, t.model_runs)
+
+
+def flood_warning_skill_job(spark: SparkSession, root: str) -> DataFrame:
+    """The forecaster judged as a flood warning at every site."""
+    return sc.flood_warning_skill(snapshot(attach_predictions_of(spark, root).select(
+        "site_id", "prediction", "target_streamflow_next_day", "streamflow_t"), "scored_features"), current_records_of(spark, root))
+
+
+def promotion_outcomes_job(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each promoted model kept the promise of its hold-out."""
+    t = Tables(spark, root)
+    return sc.promotion_outcomes(gov.champion_timeline(t.alias_events, t.model_versions), t.scored_days, t.model_runs)

@@ -37,7 +37,7 @@ def split_features(t: Tables, passing_only: bool = False) -> DataFrame:
     current = rec.current_records(t.gauge_records)
     if passing_only:
         current = snapshot(current, "current_records")
-        current = qa.passing(current, qa.quality_gate(t.sites, current, AS_OF, min_rows=TRAINING_MIN_ROWS))
+        current = qa.passing(current, qa.quality_gate(t.sites, current, AS_OF, min_rows=TRAINING_MIN_ROWS, lacking=t.lacking("gauge_records", qa.REQUIRED)))
     return snapshot(feat.purged_split(feat.build_feature_matrix(current)), "split_features")
 
 

@@ -85,6 +85,18 @@ class Tables:
             raise AttributeError(name)
         return self.spark.read.schema(SCHEMAS[name]).parquet(*self._paths(name))
 
+    def lacking(self, name: str, columns: list[str]) -> DataFrame:
+        """Sites with rows in files that lack one of the columns: (site_id, lacks), the first such column.
+
+        Reading with a declared schema fills an absent column with NULL.  Only
+        files without a single value in a column have their own schema read.
+        """
+        rows = getattr(self, name).withColumn("file", F.col("_metadata.file_path"))
+        suspects = rows.groupBy("file").agg(*[F.count(c).alias(c) for c in columns]).where(" or ".join(f"{c} = 0" for c in columns)).collect()
+        absent = [(r["file"], next((c for c in columns if r[c] == 0 and c not in self.spark.read.parquet(r["file"]).columns), None)) for r in suspects]
+        files = self.spark.createDataFrame([a for a in absent if a[1]], "file string, lacks string")
+        return rows.select("site_id", "file").join(files, "file").groupBy("site_id").agg(F.min("lacks").alias("lacks"))
+
     def has(self, name: str) -> bool:
         """Whether a run has changed the table."""
         return bool(self.state.paths(name) if self.state else self.changed.get(name))
