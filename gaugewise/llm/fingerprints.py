@@ -28,6 +28,8 @@ ship_by_value(__name__)
 SHINGLE = 5
 #: Hash functions, 16 bits of each kept; 21 bands of 6 miss a pair of similarity 0.8 once in 600, and one of 0.9 never.
 FUNCTIONS, BAND = 128, 6
+#: Bits of the filter that tells tasks which documents need their shingles.
+FILTER_BITS = 25
 #: Documents that are put in order together.
 STRETCH = 1024
 
@@ -164,10 +166,12 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 512) -> D
 
     def add_shingles(batches):
         for batch in slices(batches, "text", 4 << 20, 4096):
-            sets, same = sets_of(batch["text"])
-            yield pa.RecordBatch.from_arrays(
-                [batch["id"], same, batch["wanted"], binaries(np.concatenate(sets), np.array([len(s) for s in sets]))],
-                names=["id", "same", "wanted", "shingles"])
+            place = batch["place"].to_numpy()
+            batch = batch.filter(pa.array((words_of_bits[place >> 6] >> (place & 63).astype(np.uint64)) & np.uint64(1) == 1))
+            if batch.num_rows:
+                sets, same = sets_of(batch["text"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"], same, binaries(np.concatenate(sets), np.array([len(s) for s in sets]))], names=["id", "same", "shingles"])
 
     given = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     described = snapshot(given.mapInArrow(describe, "doc_id long, same long, bands array<long>"), "document_bands")
@@ -178,10 +182,15 @@ def near_copies(docs: DataFrame, similarity: float = 0.8, block: int = 512) -> D
     members = F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who")
     company = banded.groupBy("bucket").agg(*members).where("n > 1").groupBy("n", "who").agg(F.min("bucket").alias("bucket"))
     shared = snapshot(banded.join(company.select("bucket"), "bucket"), "band_sharers")
-    # ids alone are small enough to reach the texts without moving these, up to Spark's own limit
-    wanted = snapshot(shared.select("id", "wanted").distinct(), "wanted_shingles")
-    texts = given.join(wanted, given["doc_id"] == wanted["id"]).select("id", "wanted", "text")
-    sets = texts.mapInArrow(add_shingles, "id long, same long, wanted long, shingles binary").where("same = wanted")
+    # a filter of fixed size keeps nearly all other texts where they are; the join takes out what it lets through
+    wanted = snapshot(shared.select("id", F.col("wanted").alias("same")).distinct(), "wanted_shingles")
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << FILTER_BITS))
+    bits = wanted.select(F.shiftright(place, 6).alias("word"), F.expr("shiftleft(1L, cast(pmod(xxhash64(id), 64) as int))").alias("bit"))
+    words_of_bits = np.zeros(1 << FILTER_BITS - 6, np.uint64)
+    for word, bit in bits.groupBy("word").agg(F.bit_or("bit")).collect():
+        words_of_bits[word] = bit & (1 << 64) - 1
+    placed = given.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS)).alias("place"))
+    sets = placed.mapInArrow(add_shingles, "id long, same long, shingles binary").join(wanted, ["id", "same"])
     listed = sets.groupBy("id").agg(F.first("shingles").alias("shingles")).join(shared.select("id", "bucket"), "id")
 
     def check(batches):
