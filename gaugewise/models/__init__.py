@@ -1 +1 @@
-"""Next-day forecaster on MLlib: fitting, scoring, storing and searching."""
+"""Next-day forecasters: the tree learner, fits, searches and scoring with stored trees."""
