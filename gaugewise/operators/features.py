@@ -11,10 +11,12 @@ the number of days on record, whatever the volume of re-deliveries.
 from __future__ import annotations
 
 import math
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from gaugewise.functions.columns import full_window, log1p_or_null
+from gaugewise.functions.columns import full_window, is_finite, log1p_or_null
 
 LAGS = [("t", 0), ("lag_1", 1), ("lag_2", 2), ("lag_3", 3), ("lag_7", 7), ("lag_14", 14), ("lag_30", 30)]
 WINDOWS = [3, 7, 14, 30]
@@ -40,6 +42,11 @@ def predictor_names(max_memory_days: int = 30) -> list[str]:
 PREDICTORS = predictor_names()
 PROVENANCE = ["approval_status", "qualifier", "last_modified"]
 BASE = ["streamflow_cfs", "precip_mm", "tmax_c", "tmin_c"]
+#: Columns of the feature table and their types, in order.
+FEATURE_TYPES = {"site_id": "string", "date": "date", **dict.fromkeys(BASE, "double"), "approval_status": "string",
+                 "qualifier": "string", "last_modified": "timestamp",
+                 **dict.fromkeys(["target_streamflow_next_day", LABEL, *PREDICTORS[3:]], "double"),
+                 "month": "int", "is_high_flow_anomaly": "int"}
 
 
 def feature_columns(key: str = "site_id", max_memory_days: int = 30) -> dict:
@@ -105,6 +112,35 @@ def build_feature_matrix(current: DataFrame, key: str = "site_id", max_memory_da
     return out
 
 
+def feature_changes(old: DataFrame, new: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Rows that differ between two feature tables, as ``new``, ``changed`` or ``removed``.
+
+    Doubles are equal within ``tolerance``, absolutely or of the greater
+    magnitude.  Values are those of the new table, NULL for removed rows.
+    """
+    def same(name: str, kind: str) -> F.Column:
+        a, b = F.col(f"old.{name}"), F.col(f"new.{name}")
+        if kind != "double":
+            return a.eqNullSafe(b)
+        gap = F.abs(a - b)
+        near = is_finite(gap) & (gap <= tolerance * F.greatest(F.lit(1.0), F.abs(a), F.abs(b)))
+        return a.eqNullSafe(b) | F.coalesce(near, F.lit(False))
+
+    names = [c for c in new.columns if c not in ("site_id", "date")]
+    kinds = dict(new.dtypes)
+    both = old.select("site_id", "date", F.struct(*names).alias("old")).join(
+        new.select("site_id", "date", F.struct(*names).alias("new")), ["site_id", "date"], "full")
+    change = (F.when(F.col("old").isNull(), "new").when(F.col("new").isNull(), "removed")
+              .when(~reduce(and_, [same(n, kinds[n]) for n in names]), "changed"))
+    return both.withColumn("change", change).where("change is not null").select("site_id", "date", "change", "new.*")
+
+
+def apply_changes(features: DataFrame, changes: DataFrame) -> DataFrame:
+    """The feature table with the rows of :func:`feature_changes` added, replaced and removed."""
+    return features.join(changes.select("site_id", "date"), ["site_id", "date"], "left_anti").unionByName(
+        changes.where("change <> 'removed'").drop("change"))
+
+
 def missing_predictors(names: list[str] | None = None) -> F.Column:
     """Names of the NULL predictors of a row, in predictor order."""
     names = names or PREDICTORS

@@ -52,6 +52,24 @@ def model_age(champions: DataFrame, runs: DataFrame, at: F.Column) -> DataFrame:
             .select("site_id", "version", "run_id", age_days(at, F.col("started_at")).alias("model_age_days")))
 
 
+def model_age_at(ticks: DataFrame, alias_events: DataFrame, versions: DataFrame, runs: DataFrame) -> DataFrame:
+    """Age in days of the model that served each tick (``site_id``, ``at``); NULL without a known run.
+
+    Alias moves and ticks are interleaved by time, and the last move is carried
+    forward, so no range join is needed.
+    """
+    moves = alias_events.where(F.col("alias") == CHAMPION).select(
+        "site_id", "at", F.lit(0).alias("kind"), "event_id", F.struct("version").alias("move"))
+    so_far = Window.partitionBy("site_id").orderBy("at", "kind", "event_id").rowsBetween(Window.unboundedPreceding, 0)
+    served = moves.unionByName(ticks.select("site_id", "at", F.lit(1).alias("kind")), allowMissingColumns=True) \
+        .withColumn("move", F.last("move", ignorenulls=True).over(so_far)).where("kind = 1") \
+        .select("site_id", "at", "move.version")
+    started = versions_once(versions).select("site_id", "version", "run_id").join(
+        runs.groupBy("run_id").agg(F.max("started_at").alias("started_at")), "run_id").drop("run_id")
+    return served.join(started, ["site_id", "version"], "left").select(
+        "site_id", "at", round_binary(age_days(F.col("at"), F.col("started_at")), 2).alias("model_age_days"))
+
+
 def system_health(merged_scores: DataFrame, ages: DataFrame, start: str, end: str,
                   duration_s: float) -> DataFrame:
     """Health of a scoring pass: rows, duration, throughput, non-finite predictions, age."""

@@ -88,4 +88,6 @@ JOBS = {
     "calibrate_model_age": scoring.calibrate_model_age_job,
     "flood_warning_skill": scoring.flood_warning_skill_job,
     "promotion_outcomes": scoring.promotion_outcomes_job,
+    "refresh_features": ingest.refresh_features_job,
+    "replay_monitoring": decisions.replay_monitoring_job,
 }

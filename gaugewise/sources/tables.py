@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugewise.operators.features import FEATURE_TYPES
 from gaugewise.sources.sinks import write_snapshot
 from gaugewise.sources.state import State
 
@@ -52,6 +53,7 @@ SCHEMAS = {
     "model_trees": f"run_id string, tree_no int, nodes array<{TREE_NODE}>",
     "best_params": ("campaign_run_id string, site_id string, method string, search_run_id string, best_trial_id bigint, "
                     "best_cv_rmse double, test_rmse double, params map<string,double>"),
+    "features": ", ".join(f"{name} {kind}" for name, kind in FEATURE_TYPES.items()),
 }
 
 
