@@ -27,7 +27,7 @@ def _quota(rows: int, shards: int):
 
 
 def propagate(linked: DataFrame, shards: int, rows: int, rounds: int) -> DataFrame:
-    """Move linked documents (row, link, piece) to their neighbours' shards; returns them with ``shard``.
+    """Move linked documents (row, link, piece, pieces) to their neighbours' shards; returns them with ``shard``.
 
     ``rows`` counts all documents, linked or not; it sets the quota of a
     shard.  A document for which no round found room among its neighbours has
@@ -36,13 +36,16 @@ def propagate(linked: DataFrame, shards: int, rows: int, rounds: int) -> DataFra
     place = linked.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int"))
     for k in range(rounds):
         last = k == rounds - 1
-        votes = place.groupBy("link", "shard").agg(F.count("*").alias("n"))
+        votes = place.groupBy("link", "shard").agg(F.count("*").alias("n"), F.max("pieces").alias("pieces"))
         if k:
             # a full shard takes nobody, so it is a choice only for those already there
             full = place.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") >= _quota(rows, shards))
             votes = votes.join(full.select("shard"), "shard", "left_anti")
-        wish = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard")).alias("most"))
-        asked = place.join(wish.select("link", F.col("most.shard").alias("wish")), "link", "left")
+        wish = votes.groupBy("link").agg(F.max(F.struct("n", F.xxhash64("link", "shard"), "shard")).alias("most"),
+                                         F.max("pieces").alias("pieces"))
+        # one row for every piece, so that a very large group meets its wish in many tasks
+        wish = wish.select("link", F.col("most.shard").alias("wish"), F.explode(F.sequence(F.least("pieces", F.lit(1)), "pieces")).alias("piece"))
+        asked = place.join(wish, ["link", "piece"], "left").select(*place.columns, "wish")
         settled = F.coalesce(F.col("shard") == F.col("wish"), F.lit(False))
         if k:
             settled |= F.col("wish").isNull() | F.col("stays")
@@ -76,9 +79,10 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataF
     numbered = running_total(sized, [], ["doc_id"], ["doc_id", "link"], 1, "row")
     groups = numbered.groupBy("link").agg(F.count("*").alias("n")).where("n > 1")
     # a very large group is handled in pieces, so that no task holds all of it
-    pieces = F.when(F.col("n") > LARGE_GROUP, F.pmod(F.xxhash64("row"), F.ceil(F.col("n") / LARGE_GROUP)) + 1)
+    pieces = F.when(F.col("n") > LARGE_GROUP, F.ceil(F.col("n") / LARGE_GROUP)).otherwise(0)
     sized = snapshot(numbered.join(groups, "link", "left").withColumns({
-        "piece": F.coalesce(pieces, F.lit(0)), "linked": F.col("n").isNotNull()}).drop("n"), "shard_input")
+        "pieces": pieces, "linked": F.col("n").isNotNull()}).withColumn(
+        "piece", F.when(F.col("pieces") > 0, F.pmod(F.xxhash64("row"), F.col("pieces")) + 1).otherwise(0)).drop("n"), "shard_input")
     rows = sized.count()
     place = propagate(sized.where("linked"), shards, rows, rounds)
 
