@@ -10,7 +10,7 @@ Only DataFrame functions are used.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugewise.llm.spread import running_total
@@ -19,6 +19,8 @@ from gaugewise.sources.sinks import snapshot
 
 #: Documents of one group that are ordered together.
 LARGE_GROUP = 1000
+#: Parts in which the copies of a text are counted.
+COUNT_PARTS = 64
 
 
 def _quota(rows: int, shards: int):
@@ -77,10 +79,13 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataF
                         F.crc32(text).alias("text_crc32"),
                         F.xxhash64(text, F.octet_length(text), F.crc32(text)).alias("link"))
     numbered = running_total(sized, [], ["doc_id"], ["doc_id", "link"], 1, "row")
-    groups = numbered.groupBy("link").agg(F.count("*").alias("n")).where("n > 1")
+    # copies are counted in parts, and each part is told the whole count, so that no task meets all copies of a text
+    numbered = numbered.withColumn("part", F.pmod(F.xxhash64("row"), F.lit(COUNT_PARTS)))
+    groups = numbered.groupBy("link", "part").agg(F.count("*").alias("n")).select(
+        "link", "part", F.sum("n").over(Window.partitionBy("link")).alias("n")).where("n > 1")
     # a very large group is handled in pieces, so that no task holds all of it
     pieces = F.when(F.col("n") > LARGE_GROUP, F.ceil(F.col("n") / LARGE_GROUP)).otherwise(0)
-    sized = snapshot(numbered.join(groups, "link", "left").withColumns({
+    sized = snapshot(numbered.join(groups, ["link", "part"], "left").drop("part").withColumns({
         "pieces": pieces, "linked": F.col("n").isNotNull()}).withColumn(
         "piece", F.when(F.col("pieces") > 0, F.pmod(F.xxhash64("row"), F.col("pieces")) + 1).otherwise(0)).drop("n"), "shard_input")
     rows = sized.count()
