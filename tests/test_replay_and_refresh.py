@@ -106,3 +106,18 @@ def test_a_replay_fills_the_log_once(spark, sf001, state):
     assert missed > 0 and Tables(spark, sf001).alerts.count() == logged + missed
     assert replay_monitoring_job(spark, sf001).where("not was_logged").isEmpty()
     assert Tables(spark, sf001).alerts.count() == logged + missed
+
+
+def test_window_scores_equal_their_definition_without_copying_references(spark, series):
+    columns = ["streamflow_cfs", "precip_mm", "tmax_c", "tmin_c"]
+    quarters = series.withColumn("quarter_start", F.trunc("date", "quarter"))
+    spans = quarters.groupBy("site_id", "quarter_start").agg(F.min("date").alias("lo"), F.max("date").alias("hi"))
+    reference = dr.seasonal_reference(series, spans, ["quarter_start"])
+    values = dr.long_values(reference, ["quarter_start"], columns, dr.REFERENCE).unionByName(
+        dr.long_values(quarters, ["quarter_start"], columns, dr.CURRENT))
+    n = {(r["site_id"], r["quarter_start"]): r["count"] for r in reference.groupBy("site_id", "quarter_start").count().collect()}
+    expected = {(r["site_id"], r["quarter_start"], r["column"]): r["psi"] for r in dr.psi(values, ["quarter_start"]).collect()}
+    scores = dr.drift_by_season(series)
+    got = {(r["site_id"], r["quarter_start"], r["column"]): r for r in scores.collect()}
+    assert len(got) > 300 and all(r["psi"] == pytest.approx(expected[k], abs=1e-12) and r["n_reference"] == n[k[:2]] for k, r in got.items())
+    assert "Join" not in scores._jdf.queryExecution().toString()
