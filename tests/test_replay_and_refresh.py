@@ -121,3 +121,20 @@ def test_window_scores_equal_their_definition_without_copying_references(spark,
     got = {(r["site_id"], r["quarter_start"], r["column"]): r for r in scores.collect()}
     assert len(got) > 300 and all(r["psi"] == pytest.approx(expected[k], abs=1e-12) and r["n_reference"] == n[k[:2]] for k, r in got.items())
     assert "Join" not in scores._jdf.queryExecution().toString()
+
+
+def test_baselines_score_as_defined_without_copying_references(spark, series):
+    frame = series.withColumnRenamed("streamflow_cfs", "streamflow_t")
+    got = dr.compare_references(frame)
+    assert "Join" not in got._jdf.queryExecution().toString()
+    found = {(r["site_id"], r["baseline"]): r for r in got.collect()}
+    assert len(found) == 6
+    for site in "AB":
+        days = frame.where(F.col("site_id") == site).select("date", "streamflow_t").toPandas().astype({"date": "datetime64[ns]"}).sort_values("date")
+        current = days[days.date > days.date.max() - np.timedelta64(90, "D")]
+        first = current.date.min()
+        for baseline, past in (("unlimited", days[days.date < first]),
+                               ("calendar", days[(days.date < first) & (days.date > first - np.timedelta64(180, "D"))])):
+            row = found[site, baseline]
+            assert row["n_reference"] == len(past)
+            assert row["psi_streamflow"] == pytest.approx(dr.finite_psi(past.streamflow_t.to_numpy(), current.streamflow_t.to_numpy()))
