@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from gaugewise.operators import features as feat
+from gaugewise.operators import records as rec
 
 
 def series(spark, n=80):
@@ -26,3 +27,11 @@ def test_numbered_rows_split_as_counted_ones(spark):
     counted = feat.purged_split(feat.build_feature_matrix(series(spark)), 10, 5).select("site_id", "date", "split")
     numbered = feat.purged_split(feat.build_feature_matrix(series(spark), columns=feat.NUMBERED), 10, 5)
     assert sorted(numbered.collect()) == sorted(counted.collect())
+
+
+def test_newest_record_of_some_columns(spark):
+    rows = spark.createDataFrame([("A", 1, 5.0, 9.0), ("A", 2, 3.0, None), ("A", 2, 3.0, 4.0), ("A", 2, 2.0, 8.0)], "site_id string, at int, streamflow_cfs double, precip_mm double") \
+        .select("site_id", F.lit("2020-01-01").cast("date").alias("date"), "streamflow_cfs", F.lit("x").alias("approval_status"), F.lit("y").alias("qualifier"),
+                F.timestamp_seconds("at").alias("last_modified"), "precip_mm", F.lit(1.0).alias("tmax_c"), F.lit(1.0).alias("tmin_c"))
+    for columns in (["streamflow_cfs"], ["precip_mm"], feat.BASE):
+        assert rec.current_records(rows, columns).collect() == rec.current_records(rows).select("site_id", "date", *columns).collect()
