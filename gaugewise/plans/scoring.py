@@ -48,15 +48,13 @@ def breach_runs_job(spark: SparkSession, root: str) -> DataFrame:
     return sc.breach_runs(sc.rolling_pi(merged_scores_of(spark, root), 90))
 
 
-def attach_predictions_of(spark: SparkSession, root: str) -> DataFrame:
-    return feat.attach_predictions(feature_matrix_of(spark, root), merged_scores_of(spark, root))
+def attach_predictions_of(spark: SparkSession, root: str, columns: list[str]) -> DataFrame:
+    return feat.scored_features(current_records_of(spark, root, feat.BASE), merged_scores_of(spark, root), columns)
 
 
 def attach_predictions_job(spark: SparkSession, root: str) -> DataFrame:
     """Feature rows joined to their merged scores."""
-    return attach_predictions_of(spark, root).select(
-        "site_id", "date", "streamflow_t", "precip_mm", "tmax_c", "tmin_c",
-        feat.LABEL, "target", "prediction")
+    return attach_predictions_of(spark, root, ["streamflow_t", "precip_mm", "tmax_c", "tmin_c", feat.LABEL])
 
 
 def restate_scores_job(spark: SparkSession, root: str) -> DataFrame:
@@ -69,15 +67,16 @@ def restate_scores_job(spark: SparkSession, root: str) -> DataFrame:
 def flood_events_job(spark: SparkSession, root: str) -> DataFrame:
     """Each site's high-flow events, their peaks and the forecaster's skill at the time."""
     # written first: a filter on the flag would repeat the whole quantile expression
-    flags = snapshot(an.seasonal_anomaly(current_records_of(spark, root)), "seasonal_flags")
+    flags = snapshot(an.seasonal_anomaly(current_records_of(spark, root, ["streamflow_cfs"])), "seasonal_flags")
     return an.flood_events(flags, sc.rolling_pi(merged_scores_of(spark, root), 90))
 
 
 def score_span_job(spark: SparkSession, root: str, start: str = "2026-01-01", end: str = "2026-06-30") -> DataFrame:
     """Score every day from ``start`` to ``end`` with each site's serving model; merge into the stored scores."""
     t = Tables(spark, root)
-    features = snapshot(feature_matrix_of(spark, root), "feature_matrix")
-    span = features.where(F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+    in_span = F.col("date").between(F.lit(start).cast("date"), F.lit(end).cast("date"))
+    current = current_records_of(spark, root, feat.BASE).withColumn("in_span", in_span)
+    span = snapshot(feat.build_feature_matrix(current, columns=[feat.LABEL, *feat.PREDICTORS], only="in_span"), "span_features")
     scores = snapshot(score_days(span, gov.resolve_champion(t.alias_events, t.model_versions), t.model_trees), "span_scores")
     if scores.isEmpty() and span.isEmpty():
         raise ValueError(f"no feature rows from {start} to {end}")
@@ -93,8 +92,8 @@ def calibrate_model_age_job(spark: SparkSession, root: str) -> DataFrame:
 
 def flood_warning_skill_job(spark: SparkSession, root: str) -> DataFrame:
     """The forecaster judged as a flood warning at every site."""
-    return sc.flood_warning_skill(snapshot(attach_predictions_of(spark, root).select(
-        "site_id", "prediction", "target_streamflow_next_day", "streamflow_t"), "scored_features"), current_records_of(spark, root))
+    return sc.flood_warning_skill(snapshot(attach_predictions_of(spark, root, ["target_streamflow_next_day", "streamflow_t"]).select(
+        "site_id", "prediction", "target_streamflow_next_day", "streamflow_t"), "scored_features"), current_records_of(spark, root, ["streamflow_cfs"]))
 
 
 def promotion_outcomes_job(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,13 @@ def test_numbered_rows_split_as_counted_ones(spark):
     assert sorted(numbered.collect()) == sorted(counted.collect())
 
 
+def test_scored_features_read_whole_series(spark):
+    scores = series(spark).where("date = '2020-03-10'").select("site_id", "date", F.lit(1.0).alias("actual"), F.lit(2.0).alias("prediction"))
+    want = feat.attach_predictions(feat.build_feature_matrix(series(spark)), scores).select("site_id", "date", "streamflow_lag_30", "target", "prediction")
+    got = feat.scored_features(series(spark), scores, ["streamflow_lag_30"])
+    assert want.count() == 2 and sorted(got.collect()) == sorted(want.collect())
+
+
 def test_newest_record_of_some_columns(spark):
     rows = spark.createDataFrame([("A", 1, 5.0, 9.0), ("A", 2, 3.0, None), ("A", 2, 3.0, 4.0), ("A", 2, 2.0, 8.0)], "site_id string, at int, streamflow_cfs double, precip_mm double") \
         .select("site_id", F.lit("2020-01-01").cast("date").alias("date"), "streamflow_cfs", F.lit("x").alias("approval_status"), F.lit("y").alias("qualifier"),
