@@ -50,10 +50,13 @@ def flow_histogram(current: DataFrame, bins: int = 60) -> DataFrame:
     bins are listed, empty ones with zero.
     """
     f = F.col("streamflow_cfs")
-    vals = _unpivot(current.where(f.isNotNull()), ["site_id"],
-                    [("raw", f), ("log1p", log1p_or_null(f))], "scale", "v").where(F.col("v").isNotNull())
-    w = Window.partitionBy("site_id", "scale")
-    lo0, hi0 = F.min("v").over(w), F.max("v").over(w)
+    w = Window.partitionBy("site_id")
+    # ranges first, so that a flow travels once and not once per scale
+    scales = [F.struct(F.lit(scale).alias("scale"), v.alias("v"), F.min(v).over(w).alias("least"), F.max(v).over(w).alias("most"))
+              for scale, v in (("raw", f), ("log1p", log1p_or_null(f)))]
+    vals = current.where(f.isNotNull()).select("site_id", F.array(*scales).alias("scales")) \
+        .select("site_id", F.inline("scales")).where(F.col("v").isNotNull())
+    lo0, hi0 = F.col("least"), F.col("most")
     vals = vals.withColumn("lo", F.when(lo0 == hi0, lo0 - 0.5).otherwise(lo0)) \
         .withColumn("hi", F.when(lo0 == hi0, hi0 + 0.5).otherwise(hi0)) \
         .withColumn("width", (F.col("hi") - F.col("lo")) / bins)

@@ -20,7 +20,7 @@ def value_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def flow_histogram_job(spark: SparkSession, root: str) -> DataFrame:
     """60-bin flow histograms per site, raw and log1p."""
-    return pr.flow_histogram(current_records_of(spark, root))
+    return pr.flow_histogram(current_records_of(spark, root, ["streamflow_cfs"]))
 
 
 def monthly_box_stats_job(spark: SparkSession, root: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from gaugewise.operators import features as feat
+from gaugewise.operators import profile as pr
 from gaugewise.operators import records as rec
 
 
@@ -42,3 +43,8 @@ def test_newest_record_of_some_columns(spark):
                 F.timestamp_seconds("at").alias("last_modified"), "precip_mm", F.lit(1.0).alias("tmax_c"), F.lit(1.0).alias("tmin_c"))
     for columns in (["streamflow_cfs"], ["precip_mm"], feat.BASE):
         assert rec.current_records(rows, columns).collect() == rec.current_records(rows).select("site_id", "date", *columns).collect()
+
+
+def test_histogram_sends_each_flow_once(spark):
+    plan = pr.flow_histogram(series(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate inline") < plan.index("Window")  # the plan reads from its end to its start
