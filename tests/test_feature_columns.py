@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 from gaugewise.operators import features as feat
 from gaugewise.operators import profile as pr
 from gaugewise.operators import records as rec
+from gaugewise.plans.decisions import replay_monitoring_job
+from gaugewise.sources import tables
 
 
 def series(spark, n=80):
@@ -48,3 +50,17 @@ def test_newest_record_of_some_columns(spark):
 def test_histogram_sends_each_flow_once(spark):
     plan = pr.flow_histogram(series(spark))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("Generate inline") < plan.index("Window")  # the plan reads from its end to its start
+
+
+def test_replay_broadcasts_no_table_of_days(spark, sf001, monkeypatch):
+    plans = []
+    write = tables.write_snapshot
+
+    def noted(df, name, *args, **kwargs):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, name, *args, **kwargs)
+
+    monkeypatch.setattr(tables, "write_snapshot", noted)
+    monkeypatch.setattr("gaugewise.plans.decisions.snapshot", lambda df, name: spark.read.schema(df.schema).parquet(noted(df, name)))
+    replay_monitoring_job(spark, sf001)
+    assert plans and not any("BroadcastHashJoin [site_id" in p and "date" in p.split("BroadcastHashJoin [site_id")[1].split("]")[0] for p in plans)
